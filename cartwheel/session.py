@@ -36,7 +36,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs cut lineage and keep stream state only under this folder, which a
     cluster points at shared storage so that lost executors lose nothing.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return root.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Use the session's checkpoint folder, or ``fallback`` when none is set (local runs and tests)."""
+    sc = spark.sparkContext
+    if not (sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
+        sc.setCheckpointDir(fallback)
+    return checkpoint_root(spark)

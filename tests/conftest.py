@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from cartwheel.session import build_session
+from cartwheel.session import build_session, ensure_checkpoint_dir
 
 
 def data_root() -> str:
@@ -15,9 +15,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="cartwheel-tests-")
     session = build_session(master="local[8]", shuffle_partitions=8,
                             conf={"spark.driver.memory": "8g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    ensure_checkpoint_dir(session, os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
