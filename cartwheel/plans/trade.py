@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwheel.operators import dims, facts
+from cartwheel.operators import bloom, dims, facts, streamjoin, summaries, versions
 from cartwheel.operators.cdc import SNAPSHOT
+from cartwheel.plans.dimensions import SKU_SNOWFLAKE_ENRICH_SQL
 from cartwheel.sources.tables import read_table
 
 
@@ -196,3 +198,143 @@ SELECT seq, after['id'] AS id, after['user_id'] AS user_id, after['sku_id'] AS s
        TRY_CAST(after['sku_num'] AS INTEGER) AS sku_num, ts_ms
 FROM db_topic WHERE struct_extract(source, 'table') = 'cart_info' AND op = 'r'
 """
+
+
+def cart_add_uu_window(spark: SparkSession, base_dir: str, width_ms: int = 2_000) -> DataFrame:
+    """Users making their first cart add of the day per 2 s window."""
+    return summaries.cart_add_uu_window(cart_add_fact(spark, base_dir), width_ms)
+
+
+def province_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    state = dims.dim_upsert(dim_feed(spark, base_dir), ["base_province"])
+    return dims.dim_table(state, "base_province", ["name"]).select(
+        F.col("id").alias("province_id"), F.col("name").alias("province_name"))
+
+
+def province_order_window(spark: SparkSession, base_dir: str, width_ms: int = 4_000) -> DataFrame:
+    """Order amount and distinct orders per province per 4 s window, with retractions of old versions."""
+    rows = versions.retract_and_replace(versions.line_versions(db_feed(spark, base_dir)))
+    return summaries.province_order_window(rows, province_names(spark, base_dir), width_ms)
+
+
+def sku_order_window(spark: SparkSession, base_dir: str, width_ms: int = 10_000) -> DataFrame:
+    """Amounts per SKU per 10 s window at each line's latest version, with product and category names."""
+    lines = versions.latest_versions(versions.line_versions(db_feed(spark, base_dir)))
+    agg = summaries.sku_order_window(lines, width_ms)
+    names = dims.sku_snowflake(dims.dim_upsert(dim_feed(spark, base_dir), list(SKU_TABLES))).drop("sku_name")
+    sku_names = dims.dim_table(dims.dim_upsert(dim_feed(spark, base_dir), ["sku_info"]), "sku_info", ["sku_name"])
+    enriched = agg.join(names, "sku_id", "left").join(sku_names.withColumnRenamed("id", "sku_id"), "sku_id", "left")
+    return enriched.select("stt", "edt", "cur_date", "sku_id", "sku_name", "spu_id", "spu_name", "trademark_id",
+                           "trademark_name", "category3_id", "category3_name", "category2_id", "category2_name",
+                           "category1_id", "category1_name", "original_amount", "activity_reduce_amount",
+                           "coupon_reduce_amount", "order_amount")
+
+
+def composite_key_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first order change event per (order id, capture time); re-deliveries dropped exactly."""
+    return versions.first_per_key(versions.order_change_keys(db_feed(spark, base_dir)))
+
+
+def bloom_key_dedup(spark: SparkSession, base_dir: str, n: int = 1_000_000, fpp: float = 0.01) -> DataFrame:
+    """First-occurrence filter on (order id, capture time) through Bloom filters of capacity n and rate fpp."""
+    keys = versions.order_change_keys(db_feed(spark, base_dir)).select("seq", "order_id", "ts_ms", "op")
+    return bloom.bloom_first_occurrence(keys, "order_id", "ts_ms", "seq", n=n, fpp=fpp)
+
+
+def order_detail_stream_join(spark: SparkSession, base_dir: str,
+                             bound_ms: int = streamjoin.RETENTION_MS) -> DataFrame:
+    """Order-line facts where joined envelopes lie within the 1805 s join-state retention of each other."""
+    return streamjoin.bounded_order_lines(db_feed(spark, base_dir), bound_ms)
+
+
+SKU_TABLES = ("sku_info", "spu_info", "base_trademark", "base_category1", "base_category2", "base_category3")
+
+
+COMPOSITE_KEY_DEDUP_SQL = """
+SELECT arg_min(seq, seq) AS seq, order_id, ts_ms, arg_min(op, seq) AS op FROM (
+  SELECT seq, op, ts_ms,
+         TRY_CAST(CASE WHEN op = 'd' THEN before['id'] ELSE after['id'] END AS BIGINT) AS order_id
+  FROM db_topic WHERE struct_extract(source, 'table') = 'order_info')
+WHERE order_id IS NOT NULL GROUP BY order_id, ts_ms
+"""
+
+CART_ADD_UU_WINDOW_SQL = CART_ADD_FACT_SQL.join(["WITH adds AS (", """),
+firsts AS (
+  SELECT user_id, CAST(floor(ts_ms / 86400000) AS BIGINT) AS day, min(ts_ms) AS ts_ms FROM adds GROUP BY 1, 2)
+SELECT strftime(make_timestamp(w * 1000), '%Y-%m-%d %H:%M:%S') AS stt,
+       strftime(make_timestamp((w + 2000) * 1000), '%Y-%m-%d %H:%M:%S') AS edt,
+       strftime(make_timestamp(w * 1000), '%Y-%m-%d') AS cur_date, CAST(count(*) AS BIGINT) AS cart_add_uu_ct
+FROM (SELECT ts_ms - (((ts_ms % 2000) + 2000) % 2000) AS w FROM firsts) GROUP BY w
+"""])
+
+LINE_VERSIONS_SQL = f"""
+WITH lv AS (
+  SELECT after['id'] AS id, seq, ts_ms, after['order_id'] AS order_id, after['sku_id'] AS sku_id,
+         TRY_CAST(after['sku_num'] AS INTEGER) AS sku_num, TRY_CAST(after['order_price'] AS {MONEY_SQL}) AS order_price,
+         TRY_CAST(after['split_total_amount'] AS {MONEY_SQL}) AS split_total_amount,
+         TRY_CAST(after['split_activity_amount'] AS {MONEY_SQL}) AS split_activity_amount,
+         TRY_CAST(after['split_coupon_amount'] AS {MONEY_SQL}) AS split_coupon_amount
+  FROM db_topic WHERE struct_extract(source, 'table') = 'order_detail' AND op IN ('r', 'c', 'u')),
+ord AS (
+  SELECT after['id'] AS order_id, arg_max(after['province_id'], seq) AS province_id
+  FROM db_topic WHERE struct_extract(source, 'table') = 'order_info' AND op <> 'd' GROUP BY 1),
+versions AS (SELECT lv.*, ord.province_id FROM lv JOIN ord ON lv.order_id = ord.order_id)
+"""
+
+PROVINCE_ORDER_WINDOW_SQL = LINE_VERSIONS_SQL + """
+, v AS (
+  SELECT *, coalesce(split_total_amount, 0) AS amount,
+         lag(coalesce(split_total_amount, 0)) OVER (PARTITION BY id ORDER BY seq) AS prev_amount,
+         lag(ts_ms) OVER (PARTITION BY id ORDER BY seq) AS prev_ts
+  FROM versions),
+rows AS (
+  SELECT order_id, province_id, amount, ts_ms FROM v
+  UNION ALL
+  SELECT order_id, province_id, -prev_amount, prev_ts FROM v WHERE prev_ts IS NOT NULL),
+prov AS (SELECT row_key AS province_id, val AS province_name FROM """ + _dim_state_sql("base_province") + """ WHERE col = 'name'),
+agg AS (
+  SELECT ts_ms - (((ts_ms % 4000) + 4000) % 4000) AS w, province_id,
+         CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, CAST(sum(amount) AS DECIMAL(26,2)) AS order_amount
+  FROM rows GROUP BY 1, 2)
+SELECT strftime(make_timestamp(w * 1000), '%Y-%m-%d %H:%M:%S') AS stt,
+       strftime(make_timestamp((w + 4000) * 1000), '%Y-%m-%d %H:%M:%S') AS edt,
+       strftime(make_timestamp(w * 1000), '%Y-%m-%d') AS cur_date, agg.province_id,
+       coalesce(prov.province_name, '') AS province_name, order_count, order_amount
+FROM agg LEFT JOIN prov ON agg.province_id = prov.province_id
+"""
+
+SKU_ORDER_WINDOW_SQL = LINE_VERSIONS_SQL + """
+, best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts_ms DESC, seq DESC) AS rn FROM versions)
+  WHERE rn = 1),
+agg AS (
+  SELECT ts_ms - (((ts_ms % 10000) + 10000) % 10000) AS w, sku_id,
+         CAST(sum(coalesce(TRY_CAST(sku_num * order_price AS DECIMAL(16,2)), 0)) AS DECIMAL(26,2)) AS original_amount,
+         CAST(sum(coalesce(split_activity_amount, 0)) AS DECIMAL(26,2)) AS activity_reduce_amount,
+         CAST(sum(coalesce(split_coupon_amount, 0)) AS DECIMAL(26,2)) AS coupon_reduce_amount,
+         CAST(sum(coalesce(split_total_amount, 0)) AS DECIMAL(26,2)) AS order_amount
+  FROM best GROUP BY 1, 2),
+snow AS (""" + SKU_SNOWFLAKE_ENRICH_SQL + """)
+SELECT strftime(make_timestamp(w * 1000), '%Y-%m-%d %H:%M:%S') AS stt,
+       strftime(make_timestamp((w + 10000) * 1000), '%Y-%m-%d %H:%M:%S') AS edt,
+       strftime(make_timestamp(w * 1000), '%Y-%m-%d') AS cur_date, agg.sku_id,
+       snow.sku_name, snow.spu_id, snow.spu_name, snow.trademark_id, snow.trademark_name, snow.category3_id,
+       snow.category3_name, snow.category2_id, snow.category2_name, snow.category1_id, snow.category1_name,
+       original_amount, activity_reduce_amount, coupon_reduce_amount, order_amount
+FROM agg LEFT JOIN snow ON agg.sku_id = snow.sku_id
+"""
+
+
+def _live_rows(table: str, key: str = "id") -> str:
+    """SQL: current rows of ``table`` over all ops (latest seq per key; a delete removes the row)."""
+    return f"""(SELECT * FROM (
+      SELECT *, CASE WHEN op = 'd' THEN before['{key}'] ELSE after['{key}'] END AS k,
+             row_number() OVER (PARTITION BY CASE WHEN op = 'd' THEN before['{key}'] ELSE after['{key}'] END
+                                ORDER BY seq DESC) AS rn
+      FROM db_topic WHERE struct_extract(source, 'table') = '{table}' AND op IN ('r', 'c', 'u', 'd'))
+    WHERE rn = 1 AND op <> 'd' AND k IS NOT NULL)"""
+
+
+ORDER_DETAIL_FACT_LIVE_SQL = ORDER_DETAIL_FACT_SQL
+for _t in ("order_detail", "order_info", "order_detail_activity", "order_detail_coupon"):
+    ORDER_DETAIL_FACT_LIVE_SQL = ORDER_DETAIL_FACT_LIVE_SQL.replace(_snap(_t), _live_rows(_t))
