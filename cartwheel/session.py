@@ -49,3 +49,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     if not (sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
         sc.setCheckpointDir(fallback)
     return checkpoint_root(spark)
+
+
+def reuse(df):
+    """Materialise ``df`` once in the shared checkpoint folder when one is set.
+
+    For a frame that several branches of a plan read (so it is not
+    computed once per branch).  Without a checkpoint folder the frame is
+    returned as it is and each branch recomputes it.
+    """
+    sc = df.sparkSession.sparkContext
+    if df.isStreaming or not sc.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)
