@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators.dims import DIM_KEYS, upsert_state
 from cartwheel.operators.joins import broadcast_if_small
 
-MAXWELL_TYPES = {"r": "bootstrap-insert", "c": "insert", "u": "update", "d": "delete"}
+CHANGE_TYPES = {"r": "bootstrap-insert", "c": "insert", "u": "update", "d": "delete"}
 
 
 def rule_state(rules: DataFrame, key_cols: Sequence[str] = ("source_table",), upto_seq: int | None = None) -> DataFrame:
@@ -150,9 +150,9 @@ def dim_table_lifecycle(dim_feed: DataFrame, rules: DataFrame) -> DataFrame:
                       F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
 
 
-def maxwell_events(feed: DataFrame) -> DataFrame:
+def change_type_events(feed: DataFrame) -> DataFrame:
     """Stand-in events of the (table, type, ts seconds, data) change style, built from envelopes."""
-    kind = F.create_map(*[x for k, v in MAXWELL_TYPES.items() for x in (F.lit(k), F.lit(v))])
+    kind = F.create_map(*[x for k, v in CHANGE_TYPES.items() for x in (F.lit(k), F.lit(v))])
     return feed.select(
         "seq", "ts_ms", F.col("source.table").alias("table"), kind[F.col("op")].alias("type"),
         F.floor(F.col("ts_ms") / 1000).cast("bigint").alias("ts"),
@@ -161,7 +161,7 @@ def maxwell_events(feed: DataFrame) -> DataFrame:
 
 def route_facts(feed: DataFrame, rules: DataFrame) -> DataFrame:
     """Fact events routed by (table, type) rules: seq, sink_table, ts, data (configured keys only)."""
-    events = maxwell_events(feed)
+    events = change_type_events(feed)
     routed = route(events, rules, ["table", "type"], ["source_table", "source_type"])
     return routed.select("seq", F.col("rule_sink_table").alias("sink_table"), "ts",
                          keep_columns(F.col("data"), F.col("rule_sink_columns")).alias("data"))
