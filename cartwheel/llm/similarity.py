@@ -1,9 +1,10 @@
 """N-gram Jaccard join on a prefix tree.
 
-Shingles stand in one global order: rare ones by hash, then frequent ones
-by how often they occur.  Two sets that are similar enough share a shingle
-among the first few of both, so sets meet in the group of the least set
-that shares one with them.  Each group is a prefix tree: one walk compares
+A set with too many shingles of its own has no similar set, and most are
+found out by some of their shingles.  Those of the others stand in one
+global order, from rare to common.  Two sets that are similar enough share
+a shingle among the first few of both, so sets meet in the group of the
+least set that shares one with them.  Each group is a prefix tree: one walk compares
 a set with all others at once, counts a shared beginning once, and leaves a
 subtree when its remaining lengths, or known links, make it needless.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import components
@@ -23,7 +24,7 @@ from cartwheel.llm.textbuf import SPACED, Words, mix, runs, short_runs, slices
 SHINGLE_WORDS = 5
 # Sets are similar if their intersection is at least this share of their union: 80 of 100.
 SHARE, OF = 80, 100
-FREQUENT = 256  # shingles in more than one of so many documents count as frequent
+EXAMINED = 0.35  # share of a set's shingles, those of the least hashes, that are first looked up in all sets
 BLOCK_SETS, BLOCK_SHINGLES = 1000, 1 << 19
 FILTER_BITS = 1 << 24
 
@@ -49,26 +50,6 @@ def set_numbers(text: np.ndarray, shingles: np.ndarray, texts: int) -> tuple[np.
     return sizes, mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
 
-def frequent_shingles(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles of more than one in FREQUENT documents, with about their counts.
-
-    Their number is at most FREQUENT times the mean size of a set, whatever
-    the number of documents.  The counts only order the shingles.
-    """
-    def count(batches):
-        for batch in batches:
-            for _, _, data, offsets in slices(batch.column("text")):
-                values, counts = np.unique(shingle_sets(data, offsets, length)[1], return_counts=True)
-                often = counts >= max(4, (len(offsets) - 1) // (FREQUENT // 2))
-                yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
-
-    least = docs.count() / FREQUENT
-    found = docs.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") > least).toArrow()
-    shingles = found.column("shingle").to_numpy().view(np.uint64)
-    order = np.argsort(shingles)
-    return shingles[order], found.column("n").to_numpy()[order]
-
-
 class PrefixTree:
     """Sets of whole numbers in ascending order, those that begin alike on one branch.
 
@@ -117,6 +98,7 @@ def link(sets: list[np.ndarray], known: np.ndarray, probes: np.ndarray) -> list[
     tree = PrefixTree([np.sort(rank[where[a:b]]) for a, b in zip(bounds, bounds[1:])])
     component, asks = known[tree.order].copy(), np.isin(tree.order, probes)
     marked, links = np.zeros(len(values), bool), []
+    waiting = np.concatenate([[0], np.cumsum(~asks)]).tolist()  # sets before each that don't look for others themselves
     root = tree.node(0, len(sets), 0)
     for own in np.flatnonzero(asks):
         mine, size = tree.sets[own], int(tree.sizes[own])
@@ -125,11 +107,14 @@ def link(sets: list[np.ndarray], known: np.ndarray, probes: np.ndarray) -> list[
         while walk:
             node, shared = walk.pop()
             low, high, start, stop, least, most = node
-            if (component[low:high] == component[own]).all():
+            if high <= own and waiting[low] == waiting[high]:  # all of them have looked at this set already
+                continue
+            if component[low] == component[own] and (high - low == 1 or (component[low:high] == component[own]).all()):
                 continue
             if stop > start:
-                shared += int(marked[tree.sets[low][start:stop]].sum())
-                rest = size - int(np.searchsorted(mine, tree.sets[low][stop - 1], "right"))
+                edge = tree.sets[low][start:stop]
+                shared += int(np.count_nonzero(marked[edge]))
+                rest = size - int(mine.searchsorted(edge[-1], "right"))
             else:
                 rest = size - shared
             # All that may still be shared is not enough, even with the smallest set below.
@@ -153,7 +138,6 @@ def similar_sets(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
     n_shingles, component_id (the least doc_id that links lead to).
     Documents with equal sets are linked, and count as one set from then on.
     """
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, length))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def number(batches):
@@ -164,27 +148,23 @@ def similar_sets(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_hash"), pa.array(sizes), pa.array(sets)],
                                                  ["doc_id", "text_hash", "n_shingles", "set"])
 
-    def first_shingles(batches):
-        often, counts = frequent.value
+    def examined(batches):
         for batch in batches:
             for row, end, data, offsets in slices(batch.column("text")):
                 text, shingles = shingle_sets(data, offsets, length)
                 sizes, sets = set_numbers(text, shingles, end - row)
-                count = np.zeros(len(shingles), np.int64)
-                if len(often):
-                    near = np.minimum(np.searchsorted(often, shingles), len(often) - 1)
-                    count = np.where(often[near] == shingles, counts[near], 0)
-                order = np.lexsort((shingles, count, text))
                 place = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                keep = place <= (sizes - -(-SHARE * sizes // OF))[text]
-                yield pa.RecordBatch.from_arrays([pa.array(shingles[order][keep].view(np.int64)), pa.array(sets[text[keep]])], ["shingle", "set"])
+                keep = place <= EXAMINED * sizes[text]
+                yield pa.RecordBatch.from_arrays([pa.array(shingles[keep].view(np.int64)), pa.array(sets[text[keep]])], ["shingle", "set"])
 
     rows = settled(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
         number, f"doc_id {kind}, text_hash bigint, n_shingles bigint, set bigint"))
-    firsts = docs.select("text").mapInArrow(first_shingles, "shingle bigint, set bigint")
-    shared = firsts.groupBy("shingle").agg(F.min("set").alias("centre"), F.max("set").alias("other")).where("centre != other").select("shingle", "centre")
-    members = settled(firsts.join(shared, "shingle").select("centre", "set").distinct())
-    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(membership_bits(members.select(F.col("set").alias("hash")), FILTER_BITS)))
+    single = docs.select("text").mapInArrow(examined, "shingle bigint, set bigint").groupBy("shingle").agg(
+        F.min("set").alias("set"), F.max("set").alias("other")).where("set = other")
+    own = single.groupBy("set").agg(F.count("*").alias("own"))
+    left = settled(rows.where("n_shingles > 0").groupBy("set").agg(F.first("n_shingles").alias("size")).join(own, "set", "left").where(
+        F.coalesce("own", F.lit(0)) <= spare(F.col("size"))).select("set"))
+    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(membership_bits(left.select(F.col("set").alias("hash")), FILTER_BITS)))
 
     def whole_sets(batches):
         table = np.unpackbits(wanted.value)
@@ -199,9 +179,41 @@ def similar_sets(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
                     [pa.array(sets[first]), pa.array([shingles[ends[i] - sizes[i]:ends[i]].tobytes() for i in first], pa.binary())], ["set", "shingles"])
 
     contents = settled(docs.select("text").mapInArrow(whole_sets, "set bigint, shingles binary").join(
-        members.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.first("shingles").alias("shingles")))
-    roots = components(group_links(members, contents))
-    return labelled(rows, roots)
+        left, "set", "left_semi").groupBy("set").agg(F.first("shingles").alias("shingles")))
+    return labelled(rows, components(group_links(settled(meeting(contents)), contents)))
+
+
+def spare(size):
+    """How many of its shingles a set of this size can lack in a similar one."""
+    return F.floor(size * (OF - SHARE) / OF)
+
+
+def meeting(contents: DataFrame) -> DataFrame:
+    """Groups in which all pairs of similar sets meet: centre, set.
+
+    Shingles are ordered by the number of sets that have them, then by
+    hash.  Similar sets share one of the first ``spare + 1`` of each.
+    """
+    def unpack(batches):
+        for batch in batches:
+            for at in range(0, len(batch), 200):
+                part = batch.slice(at, 200)
+                sets = [np.frombuffer(s, np.int64) for s in part.column("shingles").to_pylist()]
+                sizes = np.array([len(s) for s in sets])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate(sets)), pa.array(np.repeat(part.column("set").to_numpy(), sizes)), pa.array(np.repeat(sizes, sizes), pa.int32())],
+                    ["shingle", "set", "size"])
+
+    rows = contents.mapInArrow(unpack, "shingle bigint, set bigint, size int")
+    common = rows.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    by_set = Window.partitionBy("set")
+    first = rows.join(common, "shingle").withColumn("own", F.col("size") - F.count("*").over(by_set)).withColumn(
+        "place", F.row_number().over(by_set.orderBy("sets", "shingle"))).where(F.col("own") + F.col("place") <= spare(F.col("size")) + 1)
+    # Two sets meet in a step of size only if their sizes allow them to be similar.
+    step = F.floor(F.log("size") / F.log(F.lit(OF / SHARE + 1e-6))).cast("int")
+    stepped = first.select("shingle", "set", F.explode(F.array(step, step + 1)).alias("step"))
+    shared = stepped.groupBy("shingle", "step").agg(F.min("set").alias("centre"), F.max("set").alias("other")).where("centre != other").drop("other")
+    return stepped.join(shared, ["shingle", "step"]).select("centre", "set").distinct()
 
 
 def group_links(members: DataFrame, contents: DataFrame) -> DataFrame:
