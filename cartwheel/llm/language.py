@@ -21,6 +21,7 @@ from cartwheel.llm.textbuf import LOWER, SLICE_BYTES, Words, slices
 SAMPLE_DOCS = 2000
 SWITCH_PENALTY = 8.0
 TRIPLE_BITS = 16
+PATHS_AT_ONCE = 3000  # texts of one batch whose paths are found together
 UNKNOWN = "und"
 
 LETTERS = np.zeros(256, bool)
@@ -122,11 +123,16 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    def parts(batches):
+        for batch in batches:
+            for low in range(0, max(1, len(batch)), PATHS_AT_ONCE):
+                yield batch.slice(low, PATHS_AT_ONCE)
+
     def run(batches):
         model, count = shared.value, len(shared.value.languages)
-        for batch in batches:
+        for batch in parts(batches):
             scores, counts, places = [], [], []
-            for row, end, data, offsets in slices(batch.column("text"), max(1, SLICE_BYTES * 4 // max(4, count))):
+            for row, end, data, offsets in slices(batch.column("text"), max(1, SLICE_BYTES // max(4, count))):
                 words = Words(data, offsets, LETTERS)
                 counts.append(words.counts)
                 points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)])
