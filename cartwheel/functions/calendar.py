@@ -25,7 +25,7 @@ def utc_day(ms) -> Column:
 
 def utc_date(ms) -> Column:
     """UTC calendar date of an epoch-ms instant."""
-    return F.date_from_unix_date(utc_day(ms).cast("int"))
+    return F.date_from_unix_date(utc_day(ms).try_cast("int"))
 
 
 def utc_date_text(ms) -> Column:

@@ -31,13 +31,14 @@ def decade(birthday: Column) -> Column:
 
 
 def _yyyymmdd(d: Column) -> Column:
-    return F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)
+    return F.year(d).cast("bigint") * 10000 + F.month(d) * 100 + F.dayofmonth(d)
 
 
 def age_years(birthday: Column, as_of: dt.date = DEFAULT_AS_OF) -> Column:
     """Completed years on ``as_of``: (yyyyMMdd(as_of) − yyyyMMdd(birthday)) div 10000."""
     ref = as_of.year * 10000 + as_of.month * 100 + as_of.day
-    return F.floor((F.lit(ref) - _yyyymmdd(birthday)) / 10000).cast("int")
+    apart = F.lit(ref) - _yyyymmdd(birthday)
+    return ((apart - apart % 10000) / 10000).cast("int")  # towards zero
 
 
 def zodiac_sign(birthday: Column) -> Column:

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.operators.joins import null_safe_join
+
 # Key column of each dimension table; tables not listed use 'id'.
 DIM_KEYS = {"base_dic": "dic_code"}
 # Key column of each business table in the mirror; tables not listed use 'id'.
@@ -59,7 +61,7 @@ def upsert_state(changes: DataFrame, key_cols: Sequence[str] = ("tbl", "row_key"
              .groupBy(*keys, "col")
              .agg(F.max_by("val", "seq").alias("val"), F.max("seq").alias("cell_seq")))
     live = heads.where(F.col("last_op") != "d")
-    joined = live.join(cells, keys, "left")
+    joined = null_safe_join(live, cells, keys, "left")
     fresh = F.col("cell_seq") > F.coalesce(F.col("del_seq"), F.lit(-1).cast("bigint"))
     out = joined.groupBy(*keys, "last_seq").agg(
         F.map_from_entries(F.collect_list(F.when(fresh, F.struct("col", "val")))).alias("cells"))
@@ -88,7 +90,7 @@ def dim_upsert_hashed(dim_feed: DataFrame) -> DataFrame:
              .withColumn("val", F.coalesce(F.col("val"), F.lit("null")))
              .groupBy("tbl", "row_key", "col").agg(F.max_by("val", "seq").alias("val")))
     keys = changes.select("tbl", F.md5(F.col("row_key").cast("binary")).alias("row_key")).distinct()
-    out = keys.join(cells, ["tbl", "row_key"], "left").groupBy("tbl", "row_key").agg(
+    out = null_safe_join(keys, cells, ["tbl", "row_key"], "left").groupBy("tbl", "row_key").agg(
         F.map_from_entries(F.collect_list(F.when(F.col("col").isNotNull(), F.struct("col", "val")))).alias("cells"))
     return out
 

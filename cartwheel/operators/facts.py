@@ -159,10 +159,10 @@ def cart_add_fact(feed: DataFrame, ops: Sequence[str] = SNAPSHOT) -> DataFrame:
     env = table_envelopes(feed, "cart_info").where(F.col("op").isin(*ops))
     after_n = as_int(F.col("after")["sku_num"])
     before_n = as_int(F.col("before")["sku_num"])
-    delta = after_n - before_n
+    delta = after_n.cast("bigint") - before_n
     num = (F.when(F.col("op").isin("r", "c"), after_n)
            .when((F.col("op") == "u") & (delta > 0), delta))
     keep = F.col("op").isin("r", "c") | ((F.col("op") == "u") & F.coalesce(delta > 0, F.lit(False)))
     return env.where(keep).select(
         "seq", _a("id").alias("id"), _a("user_id").alias("user_id"), _a("sku_id").alias("sku_id"),
-        num.cast("int").alias("sku_num"), "ts_ms")
+        num.try_cast("int").alias("sku_num"), "ts_ms")

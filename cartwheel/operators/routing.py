@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators.dims import DIM_KEYS, upsert_state
-from cartwheel.operators.joins import broadcast_if_small
+from cartwheel.operators.joins import broadcast_if_small, null_safe_join
 
 CHANGE_TYPES = {"r": "bootstrap-insert", "c": "insert", "u": "update", "d": "delete"}
 
@@ -92,20 +92,20 @@ def route_dimensions(dim_feed: DataFrame, rules: DataFrame) -> DataFrame:
 def table_chain(rules: DataFrame) -> DataFrame:
     """Per source table, the final rule and the rule that last (re)created its table.
 
-    Replayed in (ts_ms, seq) order: r or c creates the table when absent,
+    Replayed in seq order: r or c creates the table when absent,
     u drops and recreates it, d drops it.  Only tables whose final rule is
     not a delete appear.  Output: source_table, final rule columns, epoch_seq,
     epoch_ts, epoch_op and the epoch rule's sink_columns/sink_row_key.
     """
-    order = Window.partitionBy("source_table").orderBy("ts_ms", "seq")
+    order = Window.partitionBy("source_table").orderBy("seq")
     prev = F.lag("op").over(order)
     flagged = rules.withColumn(
         "creates", (F.col("op") == "u") | (F.col("op").isin("r", "c") & (prev.isNull() | (prev == "d"))))
     final = flagged.groupBy("source_table").agg(
         F.max_by(F.struct("op", "seq", "sink_table", "sink_columns", "sink_row_key"),
-                 F.struct("ts_ms", "seq")).alias("final"),
+                 "seq").alias("final"),
         F.max_by(F.struct("seq", "ts_ms", "op", "sink_columns", "sink_row_key"),
-                 F.when(F.col("creates"), F.struct("ts_ms", "seq"))).alias("epoch"))
+                 F.when(F.col("creates"), F.col("seq"))).alias("epoch"))
     live = final.where(F.col("final.op") != "d")
     return live.select(
         "source_table", F.col("final.sink_table").alias("sink_table"),
@@ -145,7 +145,7 @@ def dim_table_lifecycle(dim_feed: DataFrame, rules: DataFrame) -> DataFrame:
     """Sink tables existing after replaying the rule log, with their creating rule and row count."""
     chain = table_chain(rules)
     counts = dim_build(dim_feed, rules).groupBy("sink_table").agg(F.count(F.lit(1)).alias("row_count"))
-    out = chain.join(counts, "sink_table", "left")
+    out = null_safe_join(chain, counts, ["sink_table"], "left")
     return out.select("sink_table", "source_table", "sink_columns", F.col("epoch_seq").alias("created_seq"),
                       F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
 
@@ -168,8 +168,8 @@ def route_facts(feed: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def event_json(data: Column, ts: Column) -> Column:
-    """The routed event as one JSON object: its data keys (nulls left out) plus ts as a number."""
-    values = F.transform_values(F.map_filter(data, lambda k, v: v.isNotNull()),
+    """The routed event as one JSON object: its data keys (nulls left out) plus the event's ts, which replaces a data key of that name."""
+    values = F.transform_values(F.map_filter(data, lambda k, v: v.isNotNull() & (k != "ts")),
                                 lambda k, v: v.cast("variant"))
     return F.to_json(F.map_concat(values, F.create_map(F.lit("ts"), ts.cast("variant"))))
 
