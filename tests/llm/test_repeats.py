@@ -35,3 +35,14 @@ def test_matches_all_windows(spark, length):
 
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_frequent_passages_and_long_texts(spark, monkeypatch):
+    monkeypatch.setattr("cartwheel.llm.repeats.FREQUENT", 3)
+    rng = random.Random(5)
+    passage = "".join(rng.choices("abcdefgh", k=90))
+    docs = [(i, f"{rng.random()}" * 2 + passage[rng.randrange(40):] + f"{rng.random()}") for i in range(30)]
+    long = "".join(rng.choices("abcdefghijklmnop", k=(1 << 20) + 500))
+    docs += [(30, long), (31, long[(1 << 20) - 60:][:100] + "-" + long[50:90])]
+    out = without_repeats(spark.createDataFrame(docs, "doc_id long, text string"), 30).collect()
+    assert sorted([(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in out], key=str) == expected(docs, 30)
