@@ -30,7 +30,7 @@ FILTER_BITS = 1 << 24
 # Anchors that occur more often have their windows compared one by one, each in a group of its own.
 FREQUENT = 10_000
 # Surroundings sorted at once.
-SORTED_BYTES = 1 << 17
+SORTED_BYTES = 1 << 13
 
 
 @lru_cache(2)
@@ -40,7 +40,7 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 def gram_length(length: int) -> int:
     """Length of anchors: longer ones have fewer windows around them to sort, shorter ones are fewer."""
-    return max(1, length * 2 // 3)
+    return max(1, length * 3 // 4)
 
 
 class Windows:
@@ -177,6 +177,15 @@ def _repeated_parts(batches, length: int):
         yield parts()
 
 
+def _merged(spans: pa.StructArray) -> Iterator[tuple[int, int]]:
+    """Maximal runs, as start and end, that overlapping or touching spans (start, size) cover."""
+    start, size = (spans.field(name).to_numpy() for name in ("start", "size"))
+    order = np.argsort(start)
+    start, reach = start[order], np.maximum.accumulate((start + size)[order])
+    first = np.flatnonzero(np.append(True, start[1:] > reach[:-1]))
+    return zip(start[first].tolist(), reach[np.append(first[1:], len(start)) - 1].tolist())
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """What is left of each text without every byte that a repeated window covers.
 
@@ -244,16 +253,14 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part, out = batch.slice(at, 200), []
-                starts = part.column("spans").to_pylist() if "spans" in part.schema.names else [None] * len(part)
-                for text, found in zip(part.column("text").to_pylist(), starts):
-                    data = np.frombuffer((text or "").encode(), np.uint8)
-                    depth = np.zeros(len(data) + 1, np.int64)
-                    if found:
-                        begin, size = np.array([(s["start"], s["size"]) for s in found]).T
-                        np.add.at(depth, begin, 1)
-                        np.subtract.at(depth, begin + size, 1)
-                    gone = np.cumsum(depth)[:-1] > 0
-                    out.append((len(data), int(gone.sum()), int((np.diff(gone, prepend=False) & gone).sum()), data[~gone].tobytes()))
+                found = part.column("spans") if "spans" in part.schema.names else pa.nulls(len(part), pa.list_(pa.struct({"start": pa.int32(), "size": pa.int32()})))
+                for text, spans in zip(part.column("text").to_pylist(), found):
+                    data = (text or "").encode()
+                    kept, end, removed = [], 0, 0
+                    for start, stop in _merged(spans.values) if spans.is_valid else ():
+                        kept.append(data[end:start])
+                        end, removed = stop, removed + stop - start
+                    out.append((len(data), removed, len(kept), b"".join([*kept, data[end:]])))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])

@@ -10,7 +10,7 @@ renamed and no smaller text is sorted on the way.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -56,20 +56,24 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
             if before >= 0 and size[group[before]] > 1:
                 raise_members([before])
         else:
-            followers = defaultdict(int)
+            followers = []
             for suffix in sorted(order[start:end]):
                 before = suffix - 1
                 while before >= 0 and group[before] >= start:
                     before = smaller[before]
                 smaller[suffix] = before
                 if before >= 0:
-                    followers[before] += 1
-            # The more repeats of this group's prefix follow, the greater the suffix.
-            split = defaultdict(list)
-            for before, repeats in followers.items():
-                split[-repeats, group[before]].append(before)
-            for _, members in sorted(split.items()):
-                raise_members(members)
+                    followers.append(before)
+            different = set(followers)
+            if len(different) == len(followers) and len({group[before] for before in followers}) == 1:
+                raise_members(followers)
+            else:
+                # The more repeats of this group's prefix follow, the greater the suffix.
+                split = defaultdict(list)
+                for before, repeats in Counter(followers).items():
+                    split[-repeats, group[before]].append(before)
+                for _, members in sorted(split.items()):
+                    raise_members(members)
         end = start
 
     out, free, placed = [count - 1] * count, list(range(count)), [False] * count
