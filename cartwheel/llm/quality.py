@@ -115,8 +115,10 @@ def fit(texts: list[bytes], labels: np.ndarray, epochs: int = 8, rate: float = 0
 
 def learn(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> QualityModel:
     """Fit on about ``sample_docs`` whole texts of each label; null texts and labels are left out."""
-    rows = docs.join(labels.select("doc_id", "quality").where("quality in (0, 1)"), "doc_id").where("text is not null").select("text", "quality")
-    sample = labelled_sample(rows, "quality", sample_docs).orderBy(F.xxhash64("text"), "quality").toArrow()
+    # Drawn before texts are joined: only the few labels of the sample are sent round, and no text is shuffled.
+    known = labels.select("doc_id", "quality").where("quality in (0, 1)").distinct()
+    drawn = F.broadcast(labelled_sample(known, "quality", sample_docs, "doc_id"))
+    sample = docs.select("doc_id", "text").where("text is not null").join(drawn, "doc_id").orderBy(F.xxhash64("text"), "quality").toArrow()
     return fit([t.encode() for t in sample.column("text").to_pylist()], sample.column("quality").to_numpy())
 
 

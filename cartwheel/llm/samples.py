@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
-    """About ``per_label`` rows of each value of ``label``, or all if there are fewer; the same ones on every run."""
+def labelled_sample(rows: DataFrame, label: str, per_label: int, key: str = "text") -> DataFrame:
+    """About ``per_label`` rows of each value of ``label``, or all if there are fewer.
+
+    A hash of ``key`` picks them, so that every run takes the same ones.
+    """
     counts = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
     share = F.lit(0.0)
     for value, count in counts.items():
         share = F.when(F.col(label) == F.lit(value), min(1.0, per_label / count)).otherwise(share)
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 20)) < share * (1 << 20))
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 20)) < share * (1 << 20))
