@@ -54,31 +54,38 @@ def parse_records(log: DataFrame) -> DataFrame:
             .withColumn("mid", F.when(F.col("valid"), vstr("common.mid"))))
 
 
-def repair_new_visitor(records: DataFrame) -> DataFrame:
-    """Repair ``is_new`` per device (``mid``) in (ts, topic_offset) order.
+def raw_flags(records: DataFrame) -> DataFrame:
+    """Add the new-visitor flag as sent (``is_new_raw``) and the UTC ``day`` to parsed records."""
+    return (records
+            .withColumn("is_new_raw", F.when(F.col("valid"), vstr("common.is_new")))
+            .withColumn("day", utc_day("ts")))
+
 
-    The first record of a device fixes an anchor date: its UTC date when its
-    is_new is '1', else the day before.  A later '1' on another date becomes
-    '0'; a '0' never becomes '1'.  Adds ``is_new_raw`` and ``is_new``.
+def repaired_flag(first: str = "first") -> Column:
+    """``is_new_raw`` repaired by the device's first record (a struct column with day and is_new_raw).
 
-    The anchor is a per-device aggregate (partial aggregation absorbs the hot
-    kiosk device), joined back on ``mid``; adaptive execution splits the hot
-    device's partition of that join.
+    The first record fixes an anchor date: its UTC date when its flag is '1',
+    else the day before.  A '1' on another date becomes '0'; a '0' stays.
     """
-    recs = (records
-            .withColumn("is_new_raw", F.when(F.col("valid"), vstr("common.is_new")))
-            .withColumn("day", utc_day("ts")))
-    first = (recs.where("valid")
-             .groupBy("mid")
-             .agg(F.min_by(F.struct("day", "is_new_raw"), F.struct("ts", "topic_offset")).alias("f")))
-    anchors = first.select(
-        "mid",
-        F.when(F.col("f.is_new_raw") == "1", F.col("f.day")).otherwise(F.col("f.day") - 1)
-        .alias("anchor_day"))
-    joined = recs.join(anchors, "mid", "left")
-    repaired = (F.when((F.col("is_new_raw") == "1") & (F.col("day") != F.col("anchor_day")), F.lit("0"))
-                .otherwise(F.col("is_new_raw")))
-    return joined.withColumn("is_new", repaired).drop("anchor_day")
+    anchor = F.when(F.col(f"{first}.is_new_raw") == "1", F.col(f"{first}.day")).otherwise(F.col(f"{first}.day") - 1)
+    return F.when((F.col("is_new_raw") == "1") & (F.col("day") != anchor), F.lit("0")).otherwise(F.col("is_new_raw"))
+
+
+def first_records(flagged: DataFrame, *order: str) -> DataFrame:
+    """Each device's first valid record in ``order``: mid and ``first`` (order columns, day, is_new_raw)."""
+    return flagged.where("valid").groupBy("mid").agg(F.min(F.struct(*order, "day", "is_new_raw")).alias("first"))
+
+
+def repair_new_visitor(records: DataFrame) -> DataFrame:
+    """Repair ``is_new`` per device (``mid``) in (ts, topic_offset) order; adds ``is_new_raw`` and ``is_new``.
+
+    First records are a per-device aggregate, joined back on ``mid``.  The
+    side of the devices is much the smaller one, so adaptive execution
+    broadcasts it or splits the partition of a device with many records.
+    """
+    flagged = raw_flags(records)
+    joined = flagged.join(first_records(flagged, "ts", "topic_offset"), "mid", "left")
+    return joined.withColumn("is_new", repaired_flag()).drop("first")
 
 
 def _patched_common() -> Column:
@@ -149,6 +156,11 @@ def base_log_split(log: DataFrame) -> DataFrame:
     return split_topics(repair_new_visitor(parse_records(log)))
 
 
+def during_time() -> Column:
+    """Dwell time of a page, null when absent or not an integer."""
+    return F.when(is_integer("page.during_time"), F.expr("try_variant_get(v, '$.page.during_time', 'bigint')"))
+
+
 def page_records(log: DataFrame) -> DataFrame:
     """The page topic's records as typed columns, with the repaired is_new.
 
@@ -165,8 +177,7 @@ def page_records(log: DataFrame) -> DataFrame:
     cols += [F.col("is_new")]
     cols += [vstr(f"page.{f}").alias(f) for f in PAGE_FIELDS]
     cols += [
-        F.when(is_integer("page.during_time"), F.expr("try_variant_get(v, '$.page.during_time', 'bigint')"))
-        .alias("during_time"),
+        during_time().alias("during_time"),
         F.expr("coalesce(schema_of_variant(v:common.uid) = 'STRING', false)").alias("uid_is_text"),
         F.expr("coalesce(schema_of_variant(v:page.item) = 'STRING', false)").alias("item_is_text"),
     ]

@@ -11,7 +11,7 @@ from cartwheel.operators import facts, lateness, versions
 from cartwheel.plans import traffic
 from cartwheel.session import checkpoint_root
 from cartwheel.sources.tables import read_table, table_path
-from cartwheel.streaming import ingest
+from cartwheel.streaming import clicks, ingest
 
 
 def cdc_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -27,6 +27,21 @@ def cdc_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     return ingest.read_landed(spark, f"{root}/feed")
 
 
+def base_log_split_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The click log split into topic folders by a stream; the same ``out_dir`` goes on where it stopped."""
+    root = out_dir or f"{checkpoint_root(spark)}/base_log_split/{uuid.uuid4().hex}"
+    return clicks.split_log(spark, table_path(base_dir, "log_topic"), root)
+
+
+def traffic_window_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The traffic summary kept by a stream; rows that the batch job has otherwise go to ``differences``."""
+    root = out_dir or f"{checkpoint_root(spark)}/traffic_window/{uuid.uuid4().hex}"
+    written = clicks.summarise_traffic(spark, table_path(base_dir, "log_topic"), root)
+    report = clicks.differences(written, traffic.traffic_window(spark, base_dir))
+    report.write.parquet(f"{root}/differences/{uuid.uuid4().hex}")
+    return written
+
+
 def late_row_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows each windowed summary's stream would drop as late under its watermark delay.
 

@@ -29,7 +29,7 @@ def page_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def traffic_window(spark: SparkSession, base_dir: str, width_ms: int = 10_000) -> DataFrame:
     """Visitors, sessions, page views and dwell time per 10 s window and (vc, ch, ar, is_new)."""
-    return summaries.traffic_window(page_rows(spark, base_dir), width_ms)
+    return summaries.traffic_window(log_topic(spark, base_dir), width_ms)
 
 
 def home_detail_uv_window(spark: SparkSession, base_dir: str, width_ms: int = 10_000) -> DataFrame:

@@ -62,8 +62,7 @@ def test_traffic_window_case(spark):
     rows = [rec(1, D1 + 1000, page={"page_id": "p", "during_time": 100}),
             rec(2, D1 + 9000, page={"page_id": "p", "last_page_id": "x", "during_time": 200}),
             rec(3, D1 + 10000, page={"page_id": "p", "last_page_id": "x", "during_time": 50})]
-    pages = clicklog.page_records(log_df(spark, rows))
-    out = {r.stt: r for r in summaries.traffic_window(pages).collect()}
+    out = {r.stt: r for r in summaries.traffic_window(log_df(spark, rows)).collect()}
     first, second = out["2026-03-01 00:00:00"], out["2026-03-01 00:00:10"]
     assert (first.uv_ct, first.sv_ct, first.pv_ct, first.dur_sum) == (1, 1, 2, 300)
     assert (second.uv_ct, second.sv_ct, second.pv_ct, second.dur_sum) == (0, 0, 1, 50)
