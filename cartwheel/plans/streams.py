@@ -53,21 +53,24 @@ def late_row_report(spark: SparkSession, base_dir: str) -> DataFrame:
     logins = pages.where(F.col("uid_is_text") & (F.col("uid") != "")
                          & F.coalesce(F.col("last_page_id"), F.lit("")).isin("login", ""))
     landing = pages.where(F.col("page_id").isin("home", "good_detail"))
-    searches = traffic.search_rows(spark, base_dir)
+    # Keywords are picked from the page log after its watermark is set, so every page moves it on.
+    every, search = F.lit(True), F.coalesce(
+        (F.col("last_page_id") == "search") & (F.col("item_type") == "keyword") & F.col("item_is_text"), F.lit(False))
     feed = read_table(spark, base_dir, "db_topic")
     carts = facts.cart_add_fact(feed, ("r", "c", "u"))
     lines = versions.line_versions(feed)
     specs = [
-        ("traffic_window", pages, "topic_offset", "ts", 10_000, 0),
-        ("home_detail_uv_window", landing, "topic_offset", "ts", 10_000, 0),
-        ("user_login_window", logins, "topic_offset", "ts", 10_000, 0),
-        ("keyword_window", searches, "topic_offset", "ts", 10_000, 3_000),
-        ("cart_add_uu_window", carts, "seq", "ts_ms", 2_000, 0),
-        ("province_order_window", lines, "seq", "ts_ms", 4_000, 0),
-        ("sku_order_window", lines, "seq", "ts_ms", 10_000, 0),
+        ("traffic_window", pages, "topic_offset", "ts", 10_000, 0, every),
+        ("home_detail_uv_window", landing, "topic_offset", "ts", 10_000, 0, every),
+        ("user_login_window", logins, "topic_offset", "ts", 10_000, 0, every),
+        ("keyword_window", pages, "topic_offset", "ts", 10_000, 3_000, search),
+        ("cart_add_uu_window", carts, "seq", "ts_ms", 2_000, 0, every),
+        ("province_order_window", lines, "seq", "ts_ms", 4_000, 0, every),
+        ("sku_order_window", lines, "seq", "ts_ms", 10_000, 0, every),
     ]
-    reports = [lateness.late_summary(lateness.late_rows(df.select(arr, ev), arr, ev, width, delay), name, delay)
-               for name, df, arr, ev, width, delay in specs]
+    reports = [lateness.late_summary(
+        lateness.late_rows(df.select(arr, ev, counted.alias("counted")), arr, ev, width, delay).where("counted"), name, delay)
+        for name, df, arr, ev, width, delay, counted in specs]
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
