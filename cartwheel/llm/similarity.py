@@ -161,9 +161,10 @@ def similar_sets(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
         number, f"doc_id {kind}, text_hash bigint, n_shingles bigint, set bigint"))
     single = docs.select("text").mapInArrow(examined, "shingle bigint, set bigint").groupBy("shingle").agg(
         F.min("set").alias("set"), F.max("set").alias("other")).where("set = other")
+    # A similar set may hold a shared shingle just past those it looks up, so one more than spare can seem to be a set's own.
     own = single.groupBy("set").agg(F.count("*").alias("own"))
     left = settled(rows.where("n_shingles > 0").groupBy("set").agg(F.first("n_shingles").alias("size")).join(own, "set", "left").where(
-        F.coalesce("own", F.lit(0)) <= spare(F.col("size"))).select("set"))
+        F.coalesce("own", F.lit(0)) <= spare(F.col("size")) + 1).select("set"))
     wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(membership_bits(left.select(F.col("set").alias("hash")), FILTER_BITS)))
 
     def whole_sets(batches):

@@ -43,5 +43,17 @@ def test_components_match_all_pairs(spark, monkeypatch, block):
     assert sorted([(r.doc_id, r.n_shingles, r.component_id) for r in out], key=str) == expected(rows)
 
 
+def test_short_texts_with_words_added(spark):
+    rng = random.Random(5)
+    docs = []
+    for words, added in [(8, 1), (13, 2)] * 80:
+        text = [f"w{rng.randrange(10_000)}" for _ in range(words + added)]
+        docs += [" ".join(text[:words]), " ".join(text)]
+    rows = list(enumerate(docs))
+    out = similar_sets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted([(r.doc_id, r.n_shingles, r.component_id) for r in out], key=str) == expected(rows)
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in out)
+
+
 def test_empty_table(spark):
     assert similar_sets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
