@@ -45,14 +45,54 @@ def propagate(cells: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> Data
     return cells
 
 
+def gather(cells: DataFrame, quotas: list[int]) -> DataFrame:
+    """Bring together the links that are still apart, also where every shard is full.
+
+    Their documents give up their places and take the room anew, the largest
+    links first, each in one shard if any has room for all of it.  Otherwise
+    it spreads over the emptiest shards and fills all but the last of them,
+    so fewer links than there are shards stay apart.
+    """
+    apart = settled(cells.groupBy("link").agg(F.sum("n").alias("total"), F.count("*").alias("cells")).where("cells > 1").select(
+        "link", "total", bucket(1024, "link").alias("_part")))
+    sizes = apart.groupBy("total").agg(F.count("*").alias("links")).orderBy(F.desc("total")).collect()
+    if not sizes:
+        return cells
+    whole = cells.join(apart, "link", "left_anti")
+    loads = {r.shard: r.n for r in whole.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+    room = [quota - loads.get(shard, 0) for shard, quota in enumerate(quotas)]
+    places = []  # the links of a size, numbered from first to before end, have n documents in the shard
+    for total, links in sizes:
+        first = 0
+        for shard in sorted(range(len(room)), key=lambda s: -room[s]):
+            fit = min(links - first, room[shard] // total)
+            if fit:
+                places.append((total, first, first + fit, shard, total))
+                room[shard] -= fit * total
+                first += fit
+        for link in range(first, links):
+            left = total
+            for shard in sorted(range(len(room)), key=lambda s: -room[s]):
+                part = min(left, room[shard])
+                if part:
+                    places.append((total, link, link + 1, shard, part))
+                    room[shard] -= part
+                    left -= part
+    placed = running_total(apart, ["total"], ["_part"], ["link"], F.lit(1), "_link").join(
+        F.broadcast(cells.sparkSession.createDataFrame(places, "total long, first long, end long, shard int, n long")), "total").where(
+        "_link >= first and _link < end")
+    return settled(whole.select("link", "shard", "n").unionByName(placed.select("link", "shard", "n")))
+
+
 def shard(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
     """Put documents into shards of equal counts, equal texts together where they fit.
 
     ``docs`` has doc_id and text.  Documents of equal text are linked; a
     null text has no links.  Dealt out in turn at first, linked documents
-    move by label propagation; the others then fill each shard to its
-    quota, so counts differ by one at most.  A link larger than a quota
-    spreads over as few shards as have room.  Returns per row: doc_id,
+    move by label propagation, and those still apart then change places;
+    the others fill each shard to its quota, so counts differ by one at
+    most.  A link larger than a quota spreads over as few shards as have
+    room.  Returns per row: doc_id,
     size (UTF-8 bytes plus 1), text_crc32 (null: of no bytes), shard, slot
     (gapless from 0 in each shard).
     """
@@ -67,7 +107,7 @@ def shard(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFr
     linked = rows.where("link is not null").groupBy("link").agg(F.count("*").alias("total")).where("total > 1").select("link")
     dealt = settled(
         rows.join(linked, "link").groupBy("link", F.pmod("_place", F.lit(shards)).cast("int").alias("shard")).agg(F.count("*").alias("n")))
-    cells = propagate(dealt, quotas, rounds)
+    cells = gather(propagate(dealt, quotas, rounds), quotas)
     loads = {r.shard: r.n for r in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
 
     # A link's documents fill its cells in turn; the unlinked ones fill what is left of the quotas.
