@@ -121,7 +121,8 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
     the words) and spans: array<struct<start,lang>>, where each language
     begins, in code points.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Broadcasts name classes instead of shipping them, so the fields go alone.
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.triples, model.candidates))
 
     def parts(batches):
         for batch in batches:
@@ -129,7 +130,8 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
                 yield batch.slice(low, PATHS_AT_ONCE)
 
     def run(batches):
-        model, count = shared.value, len(shared.value.languages)
+        languages, known_triples, candidates = shared.value
+        count = len(languages)
         for batch in parts(batches):
             scores, counts, places = [], [], []
             for row, end, data, offsets in slices(batch.column("text"), max(1, SLICE_BYTES // max(4, count))):
@@ -139,8 +141,8 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
                 places.append(points[words.starts] - points[offsets[:-1]][words.text])
                 if len(words.starts) and count:
                     triples, begins = word_triples(words)
-                    own = np.add.reduceat(model.triples[triples], begins, axis=0)
-                    own[~model.candidates[word_scripts(words)]] = -1e6
+                    own = np.add.reduceat(known_triples[triples], begins, axis=0)
+                    own[~candidates[word_scripts(words)]] = -1e6
                     scores.append(own - own.max(axis=1, keepdims=True))
             counts, places = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (counts, places))
             scores = np.concatenate(scores) if scores else np.empty((0, count), np.float32)
@@ -148,11 +150,11 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
             text = np.repeat(np.arange(len(counts)), counts)
             votes = np.bincount(text * count + path, minlength=len(counts) * count).reshape(len(counts), count) if count else np.zeros((len(counts), 1), int)
             known = (counts > 0) & (count > 0) & lettered(batch.column("text"))
-            winner = [model.languages[k] if ok else UNKNOWN for k, ok in zip(votes.argmax(axis=1), known)]
+            winner = [languages[k] if ok else UNKNOWN for k, ok in zip(votes.argmax(axis=1), known)]
             begins = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(path, prepend=-1) != 0)) if count else np.empty(0, np.int64)
             begins = begins[known[text[begins]]]
             spans = pa.StructArray.from_arrays(
-                [pa.array(places[begins], pa.int64()), pa.array([model.languages[k] for k in path[begins]], pa.string())], ["start", "lang"])
+                [pa.array(places[begins], pa.int64()), pa.array([languages[k] for k in path[begins]], pa.string())], ["start", "lang"])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("text_hash"), pa.array(winner, pa.string()),
                 pa.array(np.where(known, votes.max(axis=1) / np.maximum(counts, 1), 0.0)),

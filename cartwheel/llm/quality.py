@@ -124,11 +124,13 @@ def learn(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Score of each whole text of ``docs`` (doc_id, text), null as empty: doc_id, text_hash, score (0 to 1, higher is better)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Broadcasts name classes instead of shipping them, so the fields go alone.
+    shared = docs.sparkSession.sparkContext.broadcast((model.filters, model.bias, model.weights, model.intercept))
 
     def run(batches):
+        model = QualityModel(*shared.value)
         for batch in batches:
-            scores = [predict(shared.value, data, offsets) for _, _, data, offsets in slices(batch.column("text"))]
+            scores = [predict(model, data, offsets) for _, _, data, offsets in slices(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), pa.array(np.concatenate(scores) if scores else [], pa.float64())], ["doc_id", "text_hash", "score"])
 

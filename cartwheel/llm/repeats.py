@@ -12,7 +12,6 @@ are neighbours in it.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +32,13 @@ FREQUENT = 10_000
 SORTED_BYTES = 1 << 13
 
 
-@lru_cache(2)
-def _powers(base: int, count: int) -> np.ndarray:
-    return powers(base, count)
+def _powers(base: int, count: int, known: dict = {}) -> np.ndarray:
+    """Powers, kept from call to call: a worker needs the same two tables for every slice."""
+    if (base, count) not in known:
+        if len(known) > 1:
+            known.clear()
+        known[base, count] = powers(base, count)
+    return known[base, count]
 
 
 def gram_length(length: int) -> int:
