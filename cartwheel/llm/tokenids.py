@@ -169,7 +169,7 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
                     ], ["doc_id", "part", "at", "n_tokens", "ids"])
 
     found = blocks.mapInArrow(run, f"doc_id {kind}, part int, at bigint, n_tokens bigint, ids binary")
-    return found.join(_part_starts(blocks), "part").select("doc_id", (F.col("base") + F.col("at")).alias("start"), "n_tokens", "ids")
+    return found.join(F.broadcast(_part_starts(blocks)), "part").select("doc_id", (F.col("base") + F.col("at")).alias("start"), "n_tokens", "ids")
 
 
 def ids_between(spark: SparkSession, path: str, start: int, stop: int) -> np.ndarray:
