@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators.cdc import LIVE, SNAPSHOT
+from cartwheel.operators.streamjoin import RETENTION_MS
 from cartwheel.plans.trade import code_dictionary
 from cartwheel.session import checkpoint_root
 from cartwheel.sources.tables import table_path
-from cartwheel.streaming import facts
+from cartwheel.streaming import facts, linejoin
 
 
 def _keep(spark: SparkSession, base_dir: str, fact: facts.Fact, ops: Sequence[str], out_dir: str | None) -> DataFrame:
@@ -63,3 +64,10 @@ def cart_add_table(spark: SparkSession, base_dir: str, ops: Sequence[str] = SNAP
     """Cart adds, one row for each change; the table dwd_trade_cart_add beside them holds the last one of each cart row."""
     root = out_dir or f"{checkpoint_root(spark)}/dwd_trade_cart_add/{uuid.uuid4().hex}"
     return facts.keep_cart_adds(spark, table_path(base_dir, "db_topic"), root, ops)
+
+
+def joined_order_detail_table(spark: SparkSession, base_dir: str, bound_ms: int = RETENTION_MS, out_dir: str | None = None) -> DataFrame:
+    """Order lines from a stream join that keeps changes for ``bound_ms`` of event time."""
+    root = out_dir or f"{checkpoint_root(spark)}/order_detail_join/{uuid.uuid4().hex}"
+    linejoin.join_lines(spark, table_path(base_dir, "db_topic"), root, bound_ms).awaitTermination()
+    return linejoin.joined_lines(spark, root).current()

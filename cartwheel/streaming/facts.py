@@ -122,4 +122,4 @@ def keep_cart_adds(spark: SparkSession, db_path: str, root: str, ops: Sequence[s
 
 def cart_table(spark: SparkSession, root: str, **options) -> KeyedTable:
     """The last cart add of each cart row."""
-    return KeyedTable(spark, f"{root}/dwd_trade_cart_add", T.StructType.fromDDL(CART_ADDS), ["id"], "id", newest="seq", **options)
+    return KeyedTable(spark, f"{root}/dwd_trade_cart_add", CART_ADDS, ["id"], "id", newest="seq", **options)

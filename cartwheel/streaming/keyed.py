@@ -33,8 +33,9 @@ class KeyedTable:
     as it was when the table was begun.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], within: str,
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, keys: Sequence[str], within: str,
                  newest: str = "batch_id", buckets: int = BUCKETS, compact_every: int = COMPACT_EVERY):
+        schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.spark, self.path, self.keys, self.within = spark, path, list(keys), within
         self.columns, self.newest, self.buckets, self.compact_every = schema.names, newest, buckets, compact_every
         self.schema = T.StructType(schema.fields + [
