@@ -221,13 +221,16 @@ def sku_order_window(spark: SparkSession, base_dir: str, width_ms: int = 10_000)
     """Amounts per SKU per 10 s window at each line's latest version, with product and category names."""
     lines = versions.latest_versions(versions.line_versions(db_feed(spark, base_dir)))
     agg = summaries.sku_order_window(lines, width_ms)
-    names = dims.sku_snowflake(dims.dim_upsert(dim_feed(spark, base_dir), list(SKU_TABLES))).drop("sku_name")
-    sku_names = dims.dim_table(dims.dim_upsert(dim_feed(spark, base_dir), ["sku_info"]), "sku_info", ["sku_name"])
-    enriched = agg.join(names, "sku_id", "left").join(sku_names.withColumnRenamed("id", "sku_id"), "sku_id", "left")
-    return enriched.select("stt", "edt", "cur_date", "sku_id", "sku_name", "spu_id", "spu_name", "trademark_id",
-                           "trademark_name", "category3_id", "category3_name", "category2_id", "category2_name",
-                           "category1_id", "category1_name", "original_amount", "activity_reduce_amount",
-                           "coupon_reduce_amount", "order_amount")
+    return with_product_names(spark, base_dir, agg)
+
+
+def with_product_names(spark: SparkSession, base_dir: str, rows: DataFrame) -> DataFrame:
+    """SKU sums with the current names of the product, its brand and its categories."""
+    names = dims.sku_snowflake(dims.dim_upsert(dim_feed(spark, base_dir), list(SKU_TABLES)))
+    return rows.join(names, "sku_id", "left").select(
+        "stt", "edt", "cur_date", "sku_id", "sku_name", "spu_id", "spu_name", "trademark_id", "trademark_name", "category3_id", "category3_name",
+        "category2_id", "category2_name", "category1_id", "category1_name", "original_amount", "activity_reduce_amount", "coupon_reduce_amount",
+        "order_amount")
 
 
 def composite_key_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -83,11 +83,13 @@ class FactTable:
         found = owned(batch, self.fact.tables, self.ops)
         newest = found.groupBy(*self.envelopes.keys).agg(F.max_by(F.struct(*CHANGE_FEED_SCHEMA.names), "seq").alias("_row"))
         self.envelopes.upsert(newest.select(*self.envelopes.keys, "_row.*"), batch_id)
-        touched = self.envelopes.written(batch_id).select("owner").distinct()
-        feed = self.envelopes.current(batch_id, touched)
-        # An order's envelopes may name rows that have moved on to another order; their facts belong there.
-        rows = self.fact.build(feed, self.ops).join(touched.withColumnRenamed("owner", self.fact.owner), self.fact.owner, "left_semi")
-        self.rows.replace(rows, touched.withColumnRenamed("owner", self.fact.owner), batch_id)
+        touched = self.envelopes.touched(batch_id)
+        rows = self.fact.build(self.envelopes.current(batch_id, touched), self.ops)
+        if touched is not None:
+            touched = touched.withColumnRenamed("owner", self.fact.owner)
+            # An order's envelopes may name rows that have moved on to another order; their facts belong there.
+            rows = rows.join(touched, self.fact.owner, "left_semi")
+        self.rows.replace(rows, touched, batch_id)
 
 
 def run_stream(spark: SparkSession, db_path: str, root: str, handle: Callable[[DataFrame, int], None], max_files: int | None = None) -> None:

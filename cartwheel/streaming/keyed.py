@@ -56,6 +56,10 @@ class KeyedTable:
         """The changes that one batch has written."""
         return self._read("changes").where(F.col("batch_id") == batch_id)
 
+    def touched(self, batch_id: int) -> DataFrame | None:
+        """The values of ``within`` that a batch has written to, or None if they are all there are."""
+        return self.written(batch_id).select(self.within).distinct() if batch_id > 0 else None
+
     def current(self, upto: int | None = None, touched: DataFrame | None = None) -> DataFrame:
         """The rows after batch ``upto`` (the last one if None), or those of them with a value of ``touched``, which has the column ``within``."""
         if upto is not None and upto < 0:
@@ -83,7 +87,7 @@ class KeyedTable:
         if (batch_id + 1) % self.compact_every == 0:
             self._compact(batch_id)
 
-    def replace(self, rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
+    def replace(self, rows: DataFrame, touched: DataFrame | None, batch_id: int) -> None:
         """Make ``rows`` all there is of ``touched``: write only rows that are new or differ, and mark those that are gone."""
         others = [c for c in self.columns if c not in self.keys]
         packed = lambda frame, name: frame.select(*self.keys, F.struct(*others).alias(name))

@@ -90,7 +90,7 @@ def join_lines(spark: SparkSession, db_path: str, root: str, bound_ms: int = RET
         newest = batch.where("id is not null").groupBy(*matches.keys).agg(
             F.max_by(F.struct(*(c for c in matches.columns if c not in matches.keys)), "seq").alias("_row"))
         matches.upsert(newest.select(*matches.keys, "_row.*"), batch_id)
-        touched = matches.written(batch_id).select("id").distinct()
+        touched = matches.touched(batch_id)
         table.replace(line_facts(matches.current(batch_id, touched)), touched, batch_id)
 
     return (met_lines(spark, db_path, bound_ms, delay_ms, max_files).writeStream.foreachBatch(handle)
