@@ -89,26 +89,26 @@ def route_dimensions(dim_feed: DataFrame, rules: DataFrame) -> DataFrame:
                          F.col("payload")[F.col("sink_row_key")].alias("row_key"), "payload")
 
 
-def table_chain(rules: DataFrame) -> DataFrame:
-    """Per source table, the final rule and the rule that last (re)created its table.
+def table_chain(rules: DataFrame, key: str = "source_table") -> DataFrame:
+    """Per source table (or sink table), the final rule and the rule that last (re)created its table.
 
     Replayed in seq order: r or c creates the table when absent,
     u drops and recreates it, d drops it.  Only tables whose final rule is
     not a delete appear.  Output: source_table, final rule columns, epoch_seq,
     epoch_ts, epoch_op and the epoch rule's sink_columns/sink_row_key.
     """
-    order = Window.partitionBy("source_table").orderBy("seq")
+    order = Window.partitionBy(key).orderBy("seq")
     prev = F.lag("op").over(order)
     flagged = rules.withColumn(
         "creates", (F.col("op") == "u") | (F.col("op").isin("r", "c") & (prev.isNull() | (prev == "d"))))
-    final = flagged.groupBy("source_table").agg(
-        F.max_by(F.struct("op", "seq", "sink_table", "sink_columns", "sink_row_key"),
+    final = flagged.groupBy(F.col(key).alias("_key")).agg(
+        F.max_by(F.struct("op", "seq", "source_table", "sink_table", "sink_columns", "sink_row_key"),
                  "seq").alias("final"),
         F.max_by(F.struct("seq", "ts_ms", "op", "sink_columns", "sink_row_key"),
                  F.when(F.col("creates"), F.col("seq"))).alias("epoch"))
     live = final.where(F.col("final.op") != "d")
     return live.select(
-        "source_table", F.col("final.sink_table").alias("sink_table"),
+        F.col("final.source_table").alias("source_table"), F.col("final.sink_table").alias("sink_table"),
         F.col("final.sink_columns").alias("sink_columns"), F.col("final.seq").alias("final_seq"),
         F.col("epoch.seq").alias("epoch_seq"), F.col("epoch.ts_ms").alias("epoch_ts"),
         F.col("epoch.op").alias("epoch_op"), F.col("epoch.sink_columns").alias("epoch_columns"),
@@ -142,8 +142,13 @@ def dim_build(dim_feed: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def dim_table_lifecycle(dim_feed: DataFrame, rules: DataFrame) -> DataFrame:
-    """Sink tables existing after replaying the rule log, with their creating rule and row count."""
-    chain = table_chain(rules)
+    """Sink tables existing after replaying the rule log, with their creating rule and row count.
+
+    Each rule concerns the sink table that it names: a source that turns to
+    another sink leaves the first one as it is, and a sink that several
+    sources share is one table.
+    """
+    chain = table_chain(rules, "sink_table")
     counts = dim_build(dim_feed, rules).groupBy("sink_table").agg(F.count(F.lit(1)).alias("row_count"))
     out = null_safe_join(chain, counts, ["sink_table"], "left")
     return out.select("sink_table", "source_table", "sink_columns", F.col("epoch_seq").alias("created_seq"),

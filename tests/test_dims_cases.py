@@ -97,3 +97,12 @@ def test_rule_update_rebuilds_table_from_whole_feed(spark):
     life = {r.sink_table: r for r in routing.dim_table_lifecycle(env, rules).collect()}
     assert life["dim_t"].created_seq == 2 and life["dim_t"].row_count == 1
     assert life["dim_s"].row_count == 1
+
+
+def test_lifecycle_follows_the_sink_tables(spark):
+    rules = rules_df(spark, [(1, "r", 0, "t", "dim_x", "id", "info", "id"), (2, "c", 100, "t", "dim_y", "id", "info", "id"),
+                             (3, "r", 0, "s", "dim_x", "id,b", "info", "id"), (4, "c", 0, "q", "dim_q", "id", "info", "id"),
+                             (5, "d", 50, "q", "dim_q", "id", "info", "id")])
+    env = feed(spark, [e(10, "t", "c", {"id": "1"}, ts_ms=50), e(11, "t", "c", {"id": "2"}, ts_ms=150), e(12, "s", "c", {"id": "3"}, ts_ms=60)])
+    life = [tuple(r) for r in routing.dim_table_lifecycle(env, rules).orderBy("sink_table").collect()]
+    assert life == [("dim_x", "s", "id,b", 1, 2), ("dim_y", "t", "id", 2, 1)]
