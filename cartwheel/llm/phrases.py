@@ -26,6 +26,7 @@ MIN_COUNT = 30
 BUDGET = 1 << 18  # suffixes of one group
 SLICE_BYTES = 4 << 20
 FILTER_BITS = 1 << 24
+PAIR_BITS = 40  # short hashes compress well in shuffles
 TOP_BUCKETS = 128
 
 # Bytes that end a piece of text, and those that belong to words.
@@ -118,10 +119,10 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, budget: int = BUD
     frequent_words, heavy_words = bits(words, "id", "true"), bits(words, "id", f"n > {budget}")
 
     def pairs_of(found: Pieces, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where two frequent words follow each other, and the hash of both."""
+        """Where two frequent words follow each other, and a hash of both. Pairs that share one only pass the filter together."""
         known = held(table, found.ids)
         at = np.flatnonzero(found.joined & known & _following(known, 1))
-        return at, mix(found.ids[at] * np.uint64(STEP) + found.ids[at + 1])
+        return at, mix(found.ids[at] * np.uint64(STEP) + found.ids[at + 1]) >> np.uint64(64 - PAIR_BITS)
 
     def count_pairs(batches):
         table = np.unpackbits(frequent_words.value)
