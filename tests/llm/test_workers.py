@@ -29,6 +29,14 @@ assert {r.lang_pred for r in language.identify(docs, language.learn(docs)).colle
 assert quality.score(docs, quality.learn(docs, labels)).count() == 40
 assert all(r.n_removed for r in repeats.without_repeats(docs).collect())
 
+import os
+from cartwheel.llm import phrases, repair, tokenids
+assert phrases.collocations(docs, min_count=5).count() > 0
+turns = spark.createDataFrame([(1, 0, "user", "a."), (1, 1, "user", "b.")], "conv_id long, turn long, role string, text string")
+assert [r.audit for r in repair.repair(turns)[0].collect()] == ["KR"]
+tokenids.write_ids(docs, "ids", os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2)
+assert tokenids.read_ids(spark, "ids").count() == 40
+
 import corpus_pipeline
 docs.write.parquet("tables/documents.parquet")
 spark.createDataFrame([("b", "some words that no document has")], "item_id string, text string").write.parquet("tables/benchmark.parquet")
