@@ -16,6 +16,13 @@ def test_tokens_match_brute_force(spark, sf001):
         assert [k for _, k in sorted(got.get(off, []))] == brute.tokenize(text, words), text
 
 
+def test_a_dictionary_too_large_to_send_gives_the_same_tokens(spark, sf0001):
+    texts, words = traffic.search_rows(spark, sf0001), traffic.segment_words(spark, sf0001)
+    sent, joined = tokenize.tokenize(texts, words), tokenize.tokenize(texts, words, broadcast_signs=0)
+    assert sent.count() > 0
+    assert sent.exceptAll(joined).count() == joined.exceptAll(sent).count() == 0
+
+
 def test_laws(spark):
     words = tokenize.dictionary_words(spark.createDataFrame([("手机 ",), ("手机壳",), ("壳",)], "word string"))
     texts = spark.createDataFrame([(1, "ＡＢＣ 手机壳!x1"), (2, "abc 手机壳!X1"), (3, "手机"), (4, "!!")],
