@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import facts, lateness, versions
+from cartwheel.operators.cdc import LIVE
 from cartwheel.plans import traffic
-from cartwheel.session import checkpoint_root
+from cartwheel.session import checkpoint_root, reuse
 from cartwheel.sources.tables import read_table, table_path
-from cartwheel.streaming import clicks, ingest
+from cartwheel.streaming import clicks, ingest, late
 
 
 def cdc_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,31 +49,24 @@ def late_row_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Click-log summaries take arrival order from the topic offset, trade
     summaries from the change-feed seq.  Delays: 0 s for the summaries with
-    monotonous watermarks, 3 s for keywords.
+    monotonous watermarks, 3 s for keywords, 10 s for the 2-minute profiles.
     """
-    pages = traffic.page_rows(spark, base_dir)
-    logins = pages.where(F.col("uid_is_text") & (F.col("uid") != "")
-                         & F.coalesce(F.col("last_page_id"), F.lit("")).isin("login", ""))
-    landing = pages.where(F.col("page_id").isin("home", "good_detail"))
-    # Keywords are picked from the page log after its watermark is set, so every page moves it on.
-    every, search = F.lit(True), F.coalesce(
-        (F.col("last_page_id") == "search") & (F.col("item_type") == "keyword") & F.col("item_is_text"), F.lit(False))
-    feed = read_table(spark, base_dir, "db_topic")
-    carts = facts.cart_add_fact(feed, ("r", "c", "u"))
-    lines = versions.line_versions(feed)
-    specs = [
-        ("traffic_window", pages, "topic_offset", "ts", 10_000, 0, every),
-        ("home_detail_uv_window", landing, "topic_offset", "ts", 10_000, 0, every),
-        ("user_login_window", logins, "topic_offset", "ts", 10_000, 0, every),
-        ("keyword_window", pages, "topic_offset", "ts", 10_000, 3_000, search),
-        ("cart_add_uu_window", carts, "seq", "ts_ms", 2_000, 0, every),
-        ("province_order_window", lines, "seq", "ts_ms", 4_000, 0, every),
-        ("sku_order_window", lines, "seq", "ts_ms", 10_000, 0, every),
+    log, feed = read_table(spark, base_dir, "log_topic"), read_table(spark, base_dir, "db_topic")
+    lines = versions.retract_and_replace(versions.line_versions(feed)).withColumn("place", F.col("seq") * 2 + F.col("step"))
+    seqs = lateness.block_size(feed, "seq")
+    parts = [
+        (lateness.page_fields(log), "topic_offset", "ts", lateness.click_summaries(), lateness.block_size(log, "topic_offset")),
+        (facts.cart_add_fact(feed, LIVE), "seq", "ts_ms", lateness.cart_summaries(), seqs),
+        (lines, "place", "ts_ms", lateness.line_summaries(), 2 * seqs),
     ]
-    reports = [lateness.late_summary(
-        lateness.late_rows(df.select(arr, ev, counted.alias("counted")), arr, ev, width, delay).where("counted"), name, delay)
-        for name, df, arr, ev, width, delay, counted in specs]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    reports = []
+    for rows, arrival, event_ms, summaries, block in parts:
+        flagged = reuse(lateness.flagged_rows(rows, event_ms, summaries, arrival))
+        reports.append(lateness.late_summary(lateness.late_rows(flagged, arrival, summaries, block), summaries))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def late_click_records(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Click records that came too late for a windowed summary, kept aside by a stream; the same ``out_dir`` goes on where it stopped."""
+    root = out_dir or f"{checkpoint_root(spark)}/late_clicks/{uuid.uuid4().hex}"
+    return late.late_clicks(spark, table_path(base_dir, "log_topic"), root)
