@@ -46,7 +46,8 @@ def parse_records(log: DataFrame) -> DataFrame:
     whose ``common.mid`` is a string.  Adds ``v`` (variant, null when the
     text is not JSON), ``valid``, ``ts`` and ``mid``.
     """
-    parsed = log.where(F.col("value").isNotNull()).withColumn("v", F.expr("try_parse_json(value)"))
+    # Filters on fields do not move below a generator.  Below a plain column they would, and each would parse the text again.
+    parsed = log.where(F.col("value").isNotNull()).withColumn("v", F.explode(F.array(F.expr("try_parse_json(value)"))))
     valid = is_integer("ts") & F.expr("coalesce(schema_of_variant(v:common.mid) = 'STRING', false)")
     return (parsed
             .withColumn("valid", valid)
