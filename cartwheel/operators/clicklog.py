@@ -199,3 +199,14 @@ def error_objects(log: DataFrame) -> DataFrame:
     return recs.select("topic_offset", "ts",
                        vstr("err.error_code").alias("error_code"),
                        vstr("err.msg").alias("msg"))
+
+
+def search_records(log: DataFrame) -> DataFrame:
+    """Valid page records reached from 'search' whose keyword item is text: topic_offset, ts, record_ts, item."""
+    recs = valid_records(log)
+    searches = recs.where(
+        ~present("start")
+        & (vstr("page.last_page_id") == "search")
+        & (vstr("page.item_type") == "keyword")
+        & F.expr("coalesce(schema_of_variant(v:page.item) = 'STRING', false)"))
+    return searches.select("topic_offset", "ts", "record_ts", vstr("page.item").alias("item"))

@@ -44,13 +44,7 @@ def user_login_window(spark: SparkSession, base_dir: str, width_ms: int = 10_000
 
 def search_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Search records: pages reached from 'search' with a keyword item given as text."""
-    recs = clicklog.valid_records(log_topic(spark, base_dir))
-    searches = recs.where(
-        ~clicklog.present("start")
-        & (clicklog.vstr("page.last_page_id") == "search")
-        & (clicklog.vstr("page.item_type") == "keyword")
-        & F.expr("coalesce(schema_of_variant(v:page.item) = 'STRING', false)"))
-    return searches.select("topic_offset", "ts", "record_ts", clicklog.vstr("page.item").alias("item"))
+    return clicklog.search_records(log_topic(spark, base_dir))
 
 
 def segment_words(spark: SparkSession, base_dir: str) -> DataFrame:

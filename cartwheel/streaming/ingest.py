@@ -47,9 +47,14 @@ def landed(feed: DataFrame, origin: str) -> DataFrame:
 
 
 def land_change_feeds(spark: SparkSession, db_path: str, dim_path: str, out_path: str,
-                      checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the landing query; with ``available_now`` it stops once the inputs are consumed."""
-    stream = landed(feed_stream(spark, db_path), "db").unionByName(landed(feed_stream(spark, dim_path), "dim"))
+                      checkpoint: str, available_now: bool = True, max_files: int = 1000, parts: int = 4) -> StreamingQuery:
+    """Start the landing query; with ``available_now`` it stops once the inputs are consumed.
+
+    A batch takes up to ``max_files`` files of each feed and writes up to
+    ``parts`` files for each table and date, by as many tasks.
+    """
+    stream = landed(feed_stream(spark, db_path, max_files), "db").unionByName(landed(feed_stream(spark, dim_path, max_files), "dim"))
+    stream = stream.repartition("tbl", "dt", F.pmod("seq", F.lit(parts)))
     writer = (stream.writeStream.format("parquet")
               .option("checkpointLocation", checkpoint)
               .partitionBy("tbl", "dt")
