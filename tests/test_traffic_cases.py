@@ -93,3 +93,25 @@ def test_error_objects_keep_long_messages(spark):
     out = {r.topic_offset: r for r in clicklog.error_objects(log_df(spark, rows)).collect()}
     assert out[1].msg == msg and out[1].error_code == "500"
     assert out[2].msg is None and out[2].error_code == "7"
+
+
+def test_records_meet_their_devices_unsorted(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = clicklog.base_log_split(log_df(spark, [rec(0, 1000)]))._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_every_topic_carries_the_repaired_flag(spark):
+    day = 86_400_000
+    rows = [rec(0, 0), rec(1, day, displays=[{"item": "a\"}"}, None], actions=[7], err={"msg": "}"})]
+    values = {(r.topic, r.topic_offset, r.element_index): json.loads(r.value) for r in clicklog.base_log_split(log_df(spark, rows)).collect()}
+    assert values["dwd_traffic_page", 0, None]["common"]["is_new"] == "1"
+    later = {k: v for k, v in values.items() if k[1] == 1}
+    assert len(later) == 5 and {v["common"]["is_new"] for v in later.values()} == {"0"}
+    assert [later["dwd_traffic_display", 1, i]["display"] for i in (0, 1)] == [{"item": "a\"}"}, None]
+    assert later["dwd_traffic_action", 1, 0]["action"] == 7
+    assert not {"err", "displays", "actions"} & set(later["dwd_traffic_page", 1, None])
