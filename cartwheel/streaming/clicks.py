@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import clicklog, summaries
-from cartwheel.sources.tables import LOG_TOPIC_SCHEMA
+from cartwheel.sources.tables import LOG_TOPIC_SCHEMA, spread
 from cartwheel.streaming.batches import read_batches, replace_partitions, write_batch
 from cartwheel.streaming.ingest import stream_path
 
@@ -55,10 +55,9 @@ def split_log(spark: SparkSession, log_path: str, root: str, max_files: int | No
     record by arrival.  Call again with the same ``root`` to go on.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = clicklog.raw_flags(clicklog.parse_records(batch))
+        records = clicklog.raw_flags(clicklog.without_parsed_text(clicklog.parse_records(spread(batch))))
         firsts = _merge_firsts(clicklog.first_records(records, "topic_offset"), f"{root}/devices", FIRST_BY_ARRIVAL, batch_id)
-        repaired = records.join(firsts, "mid", "left").withColumn("is_new", clicklog.repaired_flag())
-        write_batch(clicklog.split_topics(repaired), f"{root}/topics", batch_id, "topic")
+        write_batch(clicklog.split_topics(clicklog.with_repaired_flag(records, firsts)), f"{root}/topics", batch_id, "topic", dealt=True)
 
     _run(spark, log_path, root, max_files, handle)
     return read_batches(spark, f"{root}/topics", TOPIC_ROWS).select(
