@@ -67,3 +67,15 @@ def test_a_retraction_has_the_time_of_the_version_it_takes_back(spark):
     marked = lateness.late_rows(lateness.flagged_rows(lines, "ts_ms", summaries, "place"), "place", summaries, block=2)
     assert [(r.summary, r.rows, r.late_rows, r.max_lateness_ms) for r in lateness.late_summary(marked, summaries).collect()] == [
         ("province_order_window", 4, 1, 19_000), ("sku_order_window", 3, 0, None)]
+
+
+def test_a_late_record_is_stored_once_for_all_summaries(spark, sf0001, scratch_dir):
+    log = traffic.log_topic(spark, sf0001)
+    kept = {}
+    for name, rows in (("once", log), ("twice", log.union(log))):
+        landed, root = os.path.join(scratch_dir, name), os.path.join(scratch_dir, f"{name}-out")
+        append_log(rows, landed)
+        kept[name] = late.late_clicks(spark, landed, root)
+        assert spark.read.parquet(f"{root}/late").count() == kept[name].select("arrival").distinct().count() * (1 + (name == "twice")) < kept[name].count()
+    assert kept["twice"].exceptAll(kept["once"]).exceptAll(kept["once"]).count() == 0
+    assert kept["twice"].count() == 2 * kept["once"].count()
