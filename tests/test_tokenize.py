@@ -1,5 +1,10 @@
 """Keyword tokenisation against a brute-force walk, plus its laws."""
 
+from types import SimpleNamespace
+
+import pyarrow as pa
+
+from cartwheel.functions.text import run_cutter
 from cartwheel.operators import tokenize
 from cartwheel.plans import traffic
 from tests import brute
@@ -33,3 +38,11 @@ def test_laws(spark):
     assert sorted(out[1]) == sorted(out[2]) == [(0, "abc"), (1, "手机壳"), (2, "x1")]
     assert out[3] == [(0, "手机")]
     assert 4 not in out
+
+
+def test_long_texts_are_cut_a_few_at_a_time():
+    words = SimpleNamespace(value=({"手机"}, {"手机": [2]}))
+    batch = pa.RecordBatch.from_pydict({"runs": [["手机" * 500, "a1"]] * 100 + [None], "n": list(range(101))})
+    cut = list(run_cutter(words, signs=5000)([batch]))
+    assert max(map(len, cut)) == 5
+    assert pa.Table.from_batches(cut).to_pylist() == [{"runs": ["手机"] * 500 + ["a1"], "n": n} for n in range(100)] + [{"runs": None, "n": 100}]
