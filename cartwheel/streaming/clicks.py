@@ -55,7 +55,7 @@ def split_log(spark: SparkSession, log_path: str, root: str, max_files: int | No
     record by arrival.  Call again with the same ``root`` to go on.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = clicklog.raw_flags(clicklog.without_parsed_text(clicklog.parse_records(spread(batch))))
+        records = clicklog.typed_records(spread(batch))
         firsts = _merge_firsts(clicklog.first_records(records, "topic_offset"), f"{root}/devices", FIRST_BY_ARRIVAL, batch_id)
         write_batch(clicklog.split_topics(clicklog.with_repaired_flag(records, firsts)), f"{root}/topics", batch_id, "topic", dealt=True)
 

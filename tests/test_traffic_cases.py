@@ -115,3 +115,25 @@ def test_every_topic_carries_the_repaired_flag(spark):
     assert [later["dwd_traffic_display", 1, i]["display"] for i in (0, 1)] == [{"item": "a\"}"}, None]
     assert later["dwd_traffic_action", 1, 0]["action"] == 7
     assert not {"err", "displays", "actions"} & set(later["dwd_traffic_page", 1, None])
+
+
+def test_topics_keep_all_json_however_a_record_is_written(spark):
+    # Made-up records: text that can be copied as it is, and text that cannot (spaces, plain values, long numbers, other keys).
+    common = '{"mid":"m1","is_new":"1","x":{"is_new":"1"}}'
+    values = ['{"common":{"mid":"m1","is_new":"1"},"displays":[{"a":"b,c"},{"d":1.5}],"ts":%d}' % D1,
+              '{"common":{"mid":"m1","is_new":"1"},"page":{"page_id":"p"},"displays":["{}",7,null],"ts":%d}' % (D1 + DAY),
+              '{"common":%s,"page":"{}","actions":[{"n":0.12345678901234567891}],"ts":%d}' % (common, D1 + DAY),
+              '{ "common": {"mid": "m1", "is_new": "1"}, "other": [1], "ts": %d }' % (D1 + DAY)]
+    out = clicklog.base_log_split(log_df(spark, [(i, 0, None, v) for i, v in enumerate(values)])).collect()
+    rows = {(r.topic_offset, r.topic.removeprefix("dwd_traffic_"), r.element_index): json.loads(r.value, parse_float=str) for r in out}
+    first, later = {"mid": "m1", "is_new": "1"}, {"mid": "m1", "is_new": "0"}
+    nested = later | {"x": {"is_new": "1"}}
+    assert rows == {
+        (0, "display", 0): {"common": first, "display": {"a": "b,c"}, "ts": D1},
+        (0, "display", 1): {"common": first, "display": {"d": "1.5"}, "ts": D1},
+        (0, "page", None): {"common": first, "ts": D1},
+        **{(1, "display", i): {"common": later, "page": {"page_id": "p"}, "display": x, "ts": D1 + DAY} for i, x in enumerate(["{}", 7, None])},
+        (1, "page", None): {"common": later, "page": {"page_id": "p"}, "ts": D1 + DAY},
+        (2, "action", 0): {"common": nested, "page": "{}", "action": {"n": "0.12345678901234567891"}},
+        (2, "page", None): {"common": nested, "page": "{}", "ts": D1 + DAY},
+        (3, "page", None): {"common": later, "other": [1], "ts": D1 + DAY}}

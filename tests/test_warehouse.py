@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from cartwheel.operators import clicklog
 from cartwheel.plans import trade, warehouse
 
 
@@ -15,3 +16,10 @@ def test_two_runs_leave_the_same_tables(spark, sf0001, scratch_dir):
     assert lines == trade.order_detail_fact_live(spark, sf0001).count()
     carts = spark.read.parquet(f"{before}/facts/dwd_trade_cart_add")
     assert carts.groupBy("id").count().where(F.col("count") > 1).isEmpty()
+
+
+def test_click_records_are_parsed_once_for_all_tables(spark, sf0001, scratch_dir, monkeypatch):
+    parsed, parse = [], clicklog.parse_records
+    monkeypatch.setattr(clicklog, "parse_records", lambda log: parsed.append(log) or parse(log))
+    warehouse.warehouse_build(spark, sf0001, scratch_dir)
+    assert len(parsed) == 1
